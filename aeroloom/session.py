@@ -84,6 +84,14 @@ def work_dir(spark: SparkSession) -> str:
     return local
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has the shared folder to write to."""
+    folder = work_dir(spark)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
+    return folder
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the work folder for one run of one job."""
     path = f"{work_dir(spark)}/aeroloom/{name}/{uuid.uuid4().hex}"
