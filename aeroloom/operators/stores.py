@@ -89,22 +89,25 @@ def current_sites(arrivals: DataFrame) -> DataFrame:
                         ["site_code"])
 
 
-def prune_colocated(sites: DataFrame, mode: str = "keep_active") -> DataFrame:
+def prune_colocated(sites: DataFrame, mode: str = "keep_active",
+                    order: Sequence[str] = ("seq",)) -> DataFrame:
     """Remove sites shadowed by an active site at identical coordinates.
 
     ``keep_active`` keeps, per location, only the latest-arrived active site
     when there is an active one, and every site when all are closed.
     ``literal`` removes every site for which a different site at the same
     coordinates is active, so two active neighbours remove each other.
-    Sites without coordinates always stay.
+    Sites without coordinates always stay. ``order`` gives the arrival
+    order of the site rows.
     """
     loc = Window.partitionBy("_loc")
     active = F.col("date_closed").isNull()
     df = sites.withColumn("_loc", location_key())
     if mode == "keep_active":
-        df = df.withColumn("_max_active", F.max(F.when(active, F.col("seq"))).over(loc))
+        arrival = F.struct(*[F.col(c) for c in order])
+        df = df.withColumn("_max_active", F.max(F.when(active, arrival)).over(loc))
         keep = (F.col("_loc").isNull() | F.col("_max_active").isNull()
-                | (active & (F.col("seq") == F.col("_max_active"))))
+                | (active & (arrival == F.col("_max_active"))))
         return df.filter(keep).drop("_loc", "_max_active")
     if mode == "literal":
         df = (df.withColumn("_n_active", F.count(F.when(active, 1)).over(loc))
