@@ -25,12 +25,15 @@ TRAFFIC_KEY = ["measurement_datetime", "latitude", "longitude"]
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str],
           agg) -> DataFrame:
     cols = df.columns
-    rest = [c for c in cols if c not in keys and c not in order]
+    ordered = [c for c in order if c not in keys]
+    rest = [c for c in cols if c not in keys and c not in ordered]
+    fields = [*ordered, *rest]
+    if not fields:
+        return df.select(*keys).distinct()
     picked = (df.groupBy(*keys)
-              .agg(agg(F.struct(*[F.col(c) for c in [*order, *rest]])).alias("_r")))
+              .agg(agg(F.struct(*[F.col(c) for c in fields])).alias("_r")))
     return picked.select(*[F.col(k) for k in keys],
-                         *[F.col(f"_r.{c}").alias(c) for c in [*order, *rest]]
-                         ).select(*cols)
+                         *[F.col(f"_r.{c}").alias(c) for c in fields]).select(*cols)
 
 
 def first_arrival(df: DataFrame, keys: Sequence[str],
