@@ -86,52 +86,96 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFra
     return out
 
 
-def _pearson(x: Column, y: Column, tag: str) -> list[Column]:
-    return [F.regr_count(y, x).alias(f"n_{tag}"),
-            F.regr_sxy(y, x).alias(f"sxy_{tag}"),
-            F.regr_sxx(y, x).alias(f"sxx_{tag}"),
-            F.regr_syy(y, x).alias(f"syy_{tag}")]
-
-
-def _r(tag: str, diagonal: bool) -> Column:
-    sxx, syy, sxy = F.col(f"sxx_{tag}"), F.col(f"syy_{tag}"), F.col(f"sxy_{tag}")
-    defined = (F.col(f"n_{tag}") >= 2) & (sxx > 0) & (syy > 0)
-    value = F.lit(1.0) if diagonal else F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when(defined, F.least(F.greatest(value, F.lit(-1.0)), F.lit(1.0)))
-
-
 def correlations(df: DataFrame, xs: Sequence[str], ys: Sequence[str] | None = None,
                  by: Sequence[str] = ()) -> DataFrame:
     """Pearson r and pairwise-complete count for column pairs, in long form.
 
-    With ``ys`` omitted, every ordered pair of ``xs`` including x = y, from
-    one aggregate per unordered pair. r is NULL when fewer than two rows
-    have both values or either side is constant over them.
+    With ``ys`` omitted, every ordered pair of ``xs`` including x = y. r is
+    NULL when fewer than two rows have both values or either side is
+    constant over them.
+
+    Rows are grouped by their pattern of missing values, which has few
+    distinct values, and one pass sums n, x, x^2 and x*y (of values centred
+    on the column means, for numerical stability) plus min and max per
+    pattern. Within a pattern "both present" is the same for every row, so
+    a pair's pairwise-complete sums are the sums over the patterns holding
+    both columns: a small second aggregation.
     """
     square = ys is None
-    cols = list(dict.fromkeys([*xs, *(ys or [])]))
+    ys = list(xs) if square else list(ys)
+    cols = list(dict.fromkeys([*xs, *ys]))
     exprs = numeric_profile_columns(df, cols)
-    src = df.select(*by, *[e.alias(c) for c, e in exprs.items()])
-    src = src.select(*by, *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in cols])
-    pairs = (list(combinations_with_replacement(range(len(xs)), 2)) if square
-             else [(i, j) for i in range(len(xs)) for j in range(len(ys))])
-    names_y = xs if square else ys
-    aggs = []
-    for i, j in pairs:
-        aggs += _pearson(F.col(xs[i]), F.col(names_y[j]), f"{i}_{j}")
-    wide = src.groupBy(*by).agg(*aggs)
-    rows = []
-    for i, j in pairs:
-        tag = f"{i}_{j}"
-        rows.append(F.struct(F.lit(xs[i]).alias("x"), F.lit(names_y[j]).alias("y"),
-                             _r(tag, square and i == j).alias("r"),
-                             F.col(f"n_{tag}").cast("long").alias("n")))
-        if square and i != j:
-            rows.append(F.struct(F.lit(xs[j]).alias("x"), F.lit(xs[i]).alias("y"),
-                                 _r(tag, False).alias("r"),
-                                 F.col(f"n_{tag}").cast("long").alias("n")))
-    return (wide.select(*by, F.explode(F.array(*rows)).alias("p"))
-            .select(*by, "p.x", "p.y", "p.r", "p.n"))
+    src = df.select(*by, *[F.when(~F.isnan(e), e).alias(c) for c, e in exprs.items()])
+    # One row of column means (bounded by the column count) to centre on.
+    means = src.agg(*[F.avg(c).alias(c) for c in cols]).first().asDict()
+    centred = src.select(*by, *[(F.col(c) - F.lit(float(means[c] or 0.0))).alias(c)
+                                for c in cols])
+    idx = {c: i for i, c in enumerate(cols)}
+    mask = sum((F.when(F.col(c).isNotNull(), F.lit(1 << idx[c])).otherwise(F.lit(0))
+                for c in cols), F.lit(0)).cast("long")
+    if square:
+        pairs = list(combinations_with_replacement(xs, 2))
+    else:
+        pairs = [(x, y) for x in xs for y in ys]
+    prod_pairs = sorted({tuple(sorted((a, b), key=idx.get)) for a, b in pairs if a != b},
+                        key=lambda p: (idx[p[0]], idx[p[1]]))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for c in cols:
+        v = F.coalesce(F.col(c), F.lit(0.0))
+        aggs += [F.sum(v).alias(f"s_{c}"), F.sum(v * v).alias(f"q_{c}"),
+                 F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
+    for a, b in prod_pairs:
+        aggs.append(F.sum(F.coalesce(F.col(a) * F.col(b), F.lit(0.0))).alias(f"p_{a}__{b}"))
+    groups = centred.withColumn("_mask", mask).groupBy(*by, "_mask").agg(*aggs).persist()
+    keys = [*by, "_mask"]
+    col_stats = groups.select(*keys, "n", F.explode(F.array(*[F.struct(
+        F.lit(c).alias("c"), F.lit(idx[c]).alias("i"), F.col(f"s_{c}").alias("s"),
+        F.col(f"q_{c}").alias("q"), F.col(f"lo_{c}").alias("lo"), F.col(f"hi_{c}").alias("hi"))
+        for c in cols])).alias("t")).select(*keys, "n", "t.*") \
+        .filter(F.expr("(shiftright(_mask, i) & 1) = 1"))
+    prods = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                      F.col(f"p_{a}__{b}").alias("p")) for a, b in prod_pairs]
+    prods += [F.struct(F.lit(c).alias("a"), F.lit(c).alias("b"), F.col(f"q_{c}").alias("p"))
+              for c in cols]
+    pair_stats = groups.select(*keys, F.explode(F.array(*prods)).alias("t")).select(
+        *keys, "t.*")
+    ordered = list(pairs) + ([(b, a) for a, b in pairs if a != b] if square else [])
+    wanted = df.sparkSession.createDataFrame(
+        [(x, y, *sorted((x, y), key=idx.get)) for x, y in ordered], "x string, y string, "
+        "a string, b string")
+    sx = col_stats.select(*keys, "n", F.col("c").alias("x"), F.col("s").alias("sx"),
+                          F.col("q").alias("sxx"), F.col("lo").alias("lox"),
+                          F.col("hi").alias("hix"))
+    sy = col_stats.select(*keys, F.col("c").alias("y"), F.col("s").alias("sy"),
+                          F.col("q").alias("syy"), F.col("lo").alias("loy"),
+                          F.col("hi").alias("hiy"))
+    # The pattern table has one row per group and pattern of missing values
+    # and ``wanted`` one row per column pair, so these joins are small.
+    long = (sx.join(F.broadcast(wanted), "x").join(sy, [*keys, "y"])
+            .join(pair_stats.withColumnRenamed("p", "sxy"), [*keys, "a", "b"]))
+    per = long.groupBy(*by, "x", "y").agg(
+        F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
+        F.sum("sxx").alias("sxx"), F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy"),
+        F.min("lox").alias("lox"), F.max("hix").alias("hix"),
+        F.min("loy").alias("loy"), F.max("hiy").alias("hiy"))
+    n = F.col("n").cast("double")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    defined = (F.col("n") >= 2) & (F.col("hix") > F.col("lox")) & (F.col("hiy") > F.col("loy"))
+    r = F.when(F.col("x") == F.col("y"), F.lit(1.0)).otherwise(
+        F.least(F.greatest(F.try_divide(cov, F.sqrt(vx * vy)), F.lit(-1.0)), F.lit(1.0)))
+    out = per.select(*by, "x", "y", F.when(defined, r).alias("r"),
+                     F.col("n").cast("long").alias("n"))
+    # Pairs whose columns are never both present still get a row, with n 0.
+    pairs_df = wanted.select("x", "y")
+    if by:
+        full = groups.select(*by).distinct().withColumn("_one", F.lit(0)).join(
+            F.broadcast(pairs_df.withColumn("_one", F.lit(0))), "_one").drop("_one")
+    else:
+        full = pairs_df
+    return (full.join(out, [*by, "x", "y"], "left")
+            .select(*by, "x", "y", "r", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
 def geographic_midpoint(sites: DataFrame) -> DataFrame:

@@ -22,9 +22,11 @@ def write_history(spark: SparkSession, history: DataFrame, path: str) -> DataFra
 
     Date partitions let time filters prune whole folders; Catalyst does not
     derive the date from a timestamp predicate, so readers filter on both.
+    The rebalance hint lets adaptive execution split a large date over
+    several files and merge small ones, instead of one task per date.
     """
     (history.withColumn("date", F.to_date("datetime"))
-     .repartition("date")
+     .hint("rebalance", "date")
      .write.mode("errorifexists").partitionBy("date").parquet(path))
     return spark.read.parquet(path)
 

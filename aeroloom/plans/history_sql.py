@@ -122,3 +122,63 @@ prof AS (SELECT
   FROM history)
 SELECT "column", n_missing, (SELECT count(*) FROM history) AS n_rows
 FROM (UNPIVOT prof ON COLUMNS(*) INTO NAME "column" VALUE n_missing)""")
+
+_PROFILE = ["temp", "feels_like", "pressure", "humidity", "dew_point", "clouds", "wind_speed",
+            "wind_deg", "aqi", "co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3",
+            "latitude", "longitude", "datetime", "traffic_flow", "traffic_density"]
+_LEVEL_CODE = ("CAST(CASE lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) WHEN 'low' THEN 0 "
+               "WHEN 'moderate_low' THEN 1 WHEN 'moderate' THEN 2 WHEN 'moderate_high' THEN 3 "
+               "WHEN 'high' THEN 4 END AS DOUBLE)")
+
+
+def _profile_expr(c: str) -> str:
+    if c in ("traffic_flow", "traffic_density"):
+        return _LEVEL_CODE.format(c=c) + f" AS {c}"
+    if c == "datetime":
+        return "CAST(epoch(datetime) AS DOUBLE) AS datetime"
+    return f"CAST({c} AS DOUBLE) AS {c}"
+
+
+_PROFILED_CTE = HISTORY_CTE + ",\nprof AS (SELECT site_code, " + ", ".join(
+    _profile_expr(c) for c in _PROFILE) + " FROM history)"
+
+
+def _pair_select(x: str, y: str, group: str = "") -> str:
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    n = f"count(*) FILTER (WHERE {both})"
+    var_ok = (f"var_pop({x}) FILTER (WHERE {both}) > 0 AND "
+              f"var_pop({y}) FILTER (WHERE {both}) > 0")
+    r = "1.0" if x == y else f"greatest(-1.0, least(1.0, corr({y}, {x})))"
+    g = f"{group}, " if group else ""
+    return (f"SELECT {g}'{x}' AS x, '{y}' AS y, CASE WHEN {n} >= 2 AND {var_ok} THEN {r} END "
+            f"AS r, {n} AS n FROM prof" + (f" GROUP BY {group}" if group else ""))
+
+
+HISTORY_CORRELATIONS_SQL = with_ctes(_PROFILED_CTE, "\nUNION ALL\n".join(
+    _pair_select(x, y) for x in _PROFILE for y in _PROFILE))
+
+_TARGETS = ["aqi", "co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3"]
+_WEATHER = ["temp", "feels_like", "pressure", "humidity", "dew_point", "clouds", "wind_speed",
+            "wind_deg"]
+
+CORRELATIONS_BY_SITE_SQL = with_ctes(_PROFILED_CTE, "\nUNION ALL\n".join(
+    _pair_select(x, y, "site_code") for x in _TARGETS for y in _WEATHER))
+
+
+def _hist_select(c: str) -> str:
+    return f"""SELECT '{c}' AS "column", v FROM (SELECT {c} AS v FROM prof) WHERE v IS NOT NULL
+      AND NOT isnan(v)"""
+
+
+HISTORY_HISTOGRAMS_SQL = with_ctes(_PROFILED_CTE, """,
+vals AS (""" + "\nUNION ALL ".join(_hist_select(c) for c in _PROFILE) + """),
+rng AS (SELECT "column", CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+               CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+        FROM vals GROUP BY 1),
+bins AS (SELECT "column", CAST(b AS INTEGER) AS bin, lo + b * (hi - lo) / 30.0 AS lower,
+                CASE WHEN b = 29 THEN hi ELSE lo + (b + 1) * (hi - lo) / 30.0 END AS upper
+         FROM rng, range(30) t(b))
+SELECT b."column", b.bin, b.lower, b.upper,
+       (SELECT count(*) FROM vals v WHERE v."column" = b."column" AND v.v >= b.lower
+          AND (v.v < b.upper OR (b.bin = 29 AND v.v <= b.upper))) AS count
+FROM bins b""")

@@ -37,3 +37,16 @@ def test_matches_reference_sql(spark, job, sql, tables):
 def test_chronological_order(spark, sf001):
     assert_same(H.chronological_history(spark, sf001), sf001,
                 HS.CHRONOLOGICAL_HISTORY_SQL, ordered=True)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (H.history_correlations, HS.HISTORY_CORRELATIONS_SQL),
+    (H.correlations_by_site, HS.CORRELATIONS_BY_SITE_SQL),
+    (H.history_histograms, HS.HISTORY_HISTOGRAMS_SQL),
+], ids=["history_correlations", "correlations_by_site", "history_histograms"])
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_profiles_match_reference_sql(spark, job, sql, tables):
+    import os
+    from conftest import data_root
+    d = os.path.join(data_root(), tables)
+    assert_same(job(spark, d), d, sql, digits=7)
