@@ -118,22 +118,34 @@ def correlations_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   WEATHER_VARIABLES, by=["site_code"])
 
 
+# CSV dialect of the export: RFC 4180 quoting, text kept exactly (no
+# trimming), times as UTC instants with an offset, empty fields as NULL.
+CSV_OPTIONS = {
+    "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "nullValue": "",
+    "emptyValue": '""',
+}
+
+
 def export_history_csv(history: DataFrame, path: str) -> None:
-    """CSV export with a header; times written as UTC with an offset."""
-    (history.write.mode("errorifexists")
-     .option("header", True)
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-     .option("encoding", "UTF-8")
-     .csv(path))
+    """CSV export of the history with a header row."""
+    history.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+
+
+# Quoted empty fields are read as this marker, then turned back into "",
+# so that they stay distinct from empty (NULL) fields.
+_EMPTY_MARK = "\u0001empty\u0001"
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load a history CSV export by column name with the history types."""
-    raw = (spark.read.option("header", True).option("encoding", "UTF-8")
-           .option("enforceSchema", False)
-           .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+           .option("enforceSchema", "false").option("emptyValue", _EMPTY_MARK)
            .schema(HISTORY_SCHEMA).csv(path))
-    return raw.select(*HISTORY_COLUMNS)
+    strings = {f.name for f in HISTORY_SCHEMA.fields if f.dataType.typeName() == "string"}
+    return raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                        if c in strings else F.col(c) for c in HISTORY_COLUMNS])
 
 
 def history_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

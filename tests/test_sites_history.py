@@ -50,3 +50,28 @@ def test_profiles_match_reference_sql(spark, job, sql, tables):
     from conftest import data_root
     d = os.path.join(data_root(), tables)
     assert_same(job(spark, d), d, sql, digits=7)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_csv_round_trip_equals_history(spark, tables):
+    import os
+    from conftest import data_root
+    d = os.path.join(data_root(), tables)
+    back = H.history_csv_roundtrip(spark, d)
+    assert_same(back, d, HS.SITE_HISTORY_SQL)
+
+
+def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
+    from aeroloom.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
+    # Made-up row for the test: text with commas, quotes, an empty string,
+    # non-ASCII letters and NULL measures.
+    values = {c: None for c in HISTORY_COLUMNS}
+    import datetime as dt
+    values.update(site_code="X1", site_name='Añez, "Court" Road', site_type="",
+                  latitude=51.5, longitude=-0.25, datetime=dt.datetime(2024, 3, 31, 1, 0),
+                  day_of_week=7, weather_description="light rain\nthen fog", no2=float("nan"))
+    df = spark.createDataFrame([tuple(values[c] for c in HISTORY_COLUMNS)], HISTORY_SCHEMA)
+    path = str(tmp_path / "csv")
+    H.export_history_csv(df, path)
+    back = H.read_history_csv(spark, path)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
