@@ -35,10 +35,11 @@ def null_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Missing values (NULL, or NaN in floating columns) per column, with the
     row count, optionally per group, in long form."""
     types = dict(df.dtypes)
-    cols = [c for c in df.columns if c not in by]
-    aggs = [F.count_if(is_missing(c, types[c])).alias(c) for c in cols]
+    cols = list(df.columns)
+    aggs = [F.count_if(is_missing(c, types[c])).alias(f"_m_{c}") for c in cols]
     wide = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"), *aggs)
-    long = wide.unpivot([*by, "n_rows"], cols, "column", "n_missing")
+    long = wide.unpivot([*by, "n_rows"], [f"_m_{c}" for c in cols], "column", "n_missing") \
+        .withColumn("column", F.substring("column", 4, 1000))
     return long.select(*by, "column", F.col("n_missing").cast("long"),
                        F.col("n_rows").cast("long"))
 
@@ -126,7 +127,7 @@ def correlations(df: DataFrame, xs: Sequence[str], ys: Sequence[str] | None = No
                  F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
     for a, b in prod_pairs:
         aggs.append(F.sum(F.coalesce(F.col(a) * F.col(b), F.lit(0.0))).alias(f"p_{a}__{b}"))
-    groups = centred.withColumn("_mask", mask).groupBy(*by, "_mask").agg(*aggs).persist()
+    groups = centred.withColumn("_mask", mask).groupBy(*by, "_mask").agg(*aggs)
     keys = [*by, "_mask"]
     col_stats = groups.select(*keys, "n", F.explode(F.array(*[F.struct(
         F.lit(c).alias("c"), F.lit(idx[c]).alias("i"), F.col(f"s_{c}").alias("s"),

@@ -154,3 +154,13 @@ def history_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'history_csv')}/history_csv"
     export_history_csv(inp.history, path)
     return read_history_csv(spark, path)
+
+
+def site_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and UTC day of the wide history: hours covered, mean and
+    worst air-quality index, and mean NO2, PM2.5 and PM10."""
+    h = Inputs(spark, tables_dir).history
+    return (h.groupBy("site_code", F.to_date("datetime").alias("date"))
+            .agg(F.count(F.lit(1)).alias("n_hours"), F.avg("aqi").alias("mean_aqi"),
+                 F.max("aqi").alias("max_aqi"), F.avg("no2").alias("mean_no2"),
+                 F.avg("pm2_5").alias("mean_pm2_5"), F.avg("pm10").alias("mean_pm10")))

@@ -182,3 +182,26 @@ SELECT b."column", b.bin, b.lower, b.upper,
        (SELECT count(*) FROM vals v WHERE v."column" = b."column" AND v.v >= b.lower
           AND (v.v < b.upper OR (b.bin = 29 AND v.v <= b.upper))) AS count
 FROM bins b""")
+
+SITE_DAILY_SUMMARY_SQL = with_ctes(HISTORY_CTE, """
+SELECT site_code, CAST(datetime AS DATE) AS date, count(*) AS n_hours, avg(aqi) AS mean_aqi,
+       max(aqi) AS max_aqi, avg(no2) AS mean_no2, avg(pm2_5) AS mean_pm2_5,
+       avg(pm10) AS mean_pm10
+FROM history GROUP BY 1, 2""")
+
+_HISTORY_COLS = ["site_code", "site_name", "site_type", "latitude", "longitude", "datetime",
+                 "day_of_week", "aqi", "co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3",
+                 "temp", "feels_like", "pressure", "humidity", "dew_point", "uvi", "clouds",
+                 "visibility", "wind_speed", "wind_deg", "weather_main", "weather_description",
+                 "traffic_flow", "traffic_density"]
+_FLOATING = {"latitude", "longitude", "co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3",
+             "temp", "feels_like", "dew_point", "uvi", "wind_speed"}
+
+
+def _missing(c: str) -> str:
+    return f"{c} IS NULL OR isnan({c})" if c in _FLOATING else f"{c} IS NULL"
+
+
+NULL_PROFILE_BY_SITE_SQL = with_ctes(HISTORY_CTE, "\nUNION ALL\n".join(
+    f"SELECT site_code, '{c}' AS \"column\", count_if({_missing(c)}) AS n_missing, "
+    f"count(*) AS n_rows FROM history GROUP BY site_code" for c in _HISTORY_COLS))

@@ -13,6 +13,8 @@ CASES = [
     (H.air_with_site, HS.AIR_WITH_SITE_SQL),
     (H.weather_with_site_local, HS.WEATHER_WITH_SITE_LOCAL_SQL),
     (H.history_null_profile, HS.HISTORY_NULL_PROFILE_SQL),
+    (H.null_profile_by_site, HS.NULL_PROFILE_BY_SITE_SQL),
+    (H.site_daily_summary, HS.SITE_DAILY_SUMMARY_SQL),
     (S.site_batch_upsert, HS.SITE_BATCH_UPSERT_SQL),
     (S.prune_colocated_sites, HS.PRUNE_COLOCATED_SITES_SQL),
     (S.prune_colocated_literal, HS.PRUNE_COLOCATED_LITERAL_SQL),
