@@ -167,7 +167,8 @@ weather_gaps AS (
                       AND w."timestamp" = a.measurement_datetime))"""
 
 WEATHER_GAP_PLAN_SQL = with_ctes(WEATHER_GAPS_CTE, """
-SELECT * FROM weather_gaps ORDER BY measurement_datetime, latitude, longitude DESC""")
+SELECT * FROM weather_gaps ORDER BY measurement_datetime, latitude, longitude DESC,
+         site_code""")
 
 FEED_GAP_SUMMARY_SQL = with_ctes(AIR_GAPS_CTE + "," + WEATHER_GAPS_CTE.replace(
     CURRENT_SITES_CTE + ",", ""), """
