@@ -1,12 +1,13 @@
 """The hourly wide history and the read paths built on it.
 
 The history joins stored air, weather and traffic on exact time and place and
-attaches every kept site at those coordinates. Each fact is first reduced to
-its latest stored row per (location, time) by an aggregation keyed on the
-same string location key and time that the joins use, so the three
-aggregations' hash partitioning is reused by both joins: one shuffle per
-fact, and the small site table is broadcast when adaptive execution sees its
-size.
+attaches every kept site at those coordinates. Each fact ends in an
+aggregation keyed on the same string location key and time that the joins
+use, so that hash partitioning is reused by both joins. Weather and traffic
+are stored per exact (place, time) already, so one aggregation each does both
+jobs; air is stored per (site code, time) and then reduced to its latest row
+per (place, time). The small site table is broadcast when adaptive execution
+sees its size.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroloom.functions.columns import iso_day_of_week, location_key
-from aeroloom.operators.stores import last_arrival
+from aeroloom.operators.stores import first_arrival, last_arrival
 from aeroloom.schemas import (COMPONENTS, HISTORY_COLUMNS, SNAPSHOT_COLUMNS,
                               WEATHER_MEASURES)
 
@@ -29,20 +30,39 @@ def _latest_per_place_time(df: DataFrame, time_col: str, cols: list[str]) -> Dat
     return last_arrival(keyed, ["_loc", "datetime"])
 
 
+def first_arrival_keyed(df: DataFrame, time_col: str, cols: list[str]) -> DataFrame:
+    """Store raw weather or traffic arrivals per exact (place, time) with the
+    aggregation keyed on the string location key. That key is the history's
+    join key, so the joins reuse this partitioning and no second
+    aggregation or shuffle is needed."""
+    keyed = (df.filter(F.col(time_col).isNotNull())
+             .select(location_key().alias("_loc"), F.col(time_col).alias("datetime"),
+                     "seq", *cols))
+    return first_arrival(keyed.filter(F.col("_loc").isNotNull()),
+                         ["_loc", "datetime"]).drop("seq")
+
+
 def site_history(sites: DataFrame, air: DataFrame, weather: DataFrame,
-                 traffic: DataFrame) -> DataFrame:
+                 traffic: DataFrame, raw_place_keyed: bool = False) -> DataFrame:
     """One row per kept site and hour where stored air, weather and traffic
     all exist at the site's exact coordinates.
 
     ``sites`` is the pruned site table; the facts are stored tables. When
     several stored rows of one fact share a time and place, the latest
     arrival is used. Site attributes come from the site, so co-located kept
-    sites each get a row.
+    sites each get a row. With ``raw_place_keyed`` the weather and traffic
+    arguments are raw arrivals, stored here by one first-arrival aggregation
+    keyed on (location, time).
     """
     a = _latest_per_place_time(air, "measurement_datetime", ["aqi", *COMPONENTS]).drop("seq")
-    w = _latest_per_place_time(weather, "timestamp", WEATHER_MEASURES).drop("seq")
-    t = _latest_per_place_time(traffic, "measurement_datetime",
-                               ["traffic_flow", "traffic_density"]).drop("seq")
+    if raw_place_keyed:
+        w = first_arrival_keyed(weather, "timestamp", WEATHER_MEASURES)
+        t = first_arrival_keyed(traffic, "measurement_datetime",
+                                ["traffic_flow", "traffic_density"])
+    else:
+        w = _latest_per_place_time(weather, "timestamp", WEATHER_MEASURES).drop("seq")
+        t = _latest_per_place_time(traffic, "measurement_datetime",
+                                   ["traffic_flow", "traffic_density"]).drop("seq")
     facts = a.join(w, ["_loc", "datetime"]).join(t, ["_loc", "datetime"])
     s = (sites.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
          .select(location_key().alias("_loc"), "site_code", "site_name", "site_type",

@@ -46,6 +46,17 @@ class Inputs:
     def traffic(self) -> DataFrame:
         return stores.stored_traffic(self.raw.traffic_readings)
 
+    @property
+    def weather_arrivals(self) -> DataFrame:
+        return self.raw.weather_readings
+
+    @property
+    def traffic_arrivals(self) -> DataFrame:
+        return self.raw.traffic_readings
+
     @cached_property
     def history(self) -> DataFrame:
-        return hist.site_history(self.sites, self.air, self.weather, self.traffic)
+        """The wide history; weather and traffic are stored inside it by one
+        aggregation keyed like its joins."""
+        return hist.site_history(self.sites, self.air, self.weather_arrivals,
+                                 self.traffic_arrivals, raw_place_keyed=True)
