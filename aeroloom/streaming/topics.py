@@ -11,6 +11,8 @@ late, and the store itself holds the state.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,7 +124,9 @@ def traffic_store(spark: SparkSession, base: str) -> FactStore:
 class SiteStore:
     """Last-write-wins site table: accepted site messages go to a change log
     (insert-if-absent on seq, so replays add nothing) and the pruned site
-    table is rebuilt from the log after each micro-batch."""
+    table is rebuilt from the log after each micro-batch, as a new version
+    folder; readers take the newest version, and no version is ever
+    rewritten."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark, self.base = spark, base
@@ -132,8 +136,8 @@ class SiteStore:
         return f"{self.base}/change_log"
 
     @property
-    def table(self) -> str:
-        return f"{self.base}/sites"
+    def versions(self) -> str:
+        return f"{self.base}/site_versions"
 
     @property
     def quarantine(self) -> str:
@@ -152,15 +156,26 @@ class SiteStore:
         if log is None:
             return
         table = stores.prune_colocated(stores.current_sites(log)).select(*SITE_COLUMNS)
-        table.write.mode("overwrite").parquet(self.table)
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        table.write.mode("errorifexists").parquet(f"{self.versions}/{version}")
 
     def run(self, source: str, checkpoint: str, files_per_trigger: int | None = None):
         stream = read_topic(self.spark, source, messages.SITE_TOPIC, files_per_trigger)
         run_available(stream, checkpoint, self.merge)
         return self.stored()
 
+    def latest_version(self) -> str | None:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.versions)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return None
+        names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+        return f"{self.versions}/{names[-1]}" if names else None
+
     def stored(self) -> DataFrame | None:
-        return read_if_exists(self.spark, self.table)
+        latest = self.latest_version()
+        return None if latest is None else read_if_exists(self.spark, latest)
 
 
 def copy_topic(spark: SparkSession, source: str, sink: str, checkpoint: str,
