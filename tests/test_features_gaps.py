@@ -40,3 +40,22 @@ def test_matches_reference_sql(spark, job, sql, tables):
 
 def test_weather_gap_order(spark, sf001):
     assert_same(G.weather_gap_plan(spark, sf001), sf001, FS.WEATHER_GAP_PLAN_SQL, ordered=True)
+
+
+def test_batch_store_same_in_consecutive_batches_and_rerun(spark, sf001, tmp_path):
+    from aeroloom.operators import stores
+    from aeroloom.plans.stores import merge_in_batches
+    from aeroloom.sources.tables import Tables
+    from oracle import assert_same
+    arrivals = Tables(spark, sf001).air_readings
+    one = merge_in_batches(spark, arrivals, stores.AIR_KEY, str(tmp_path / "a"),
+                           "measurement_datetime", str(tmp_path / "qa"))
+    split = merge_in_batches(spark, arrivals, stores.AIR_KEY, str(tmp_path / "b"),
+                             "measurement_datetime", str(tmp_path / "qb"),
+                             seq_bounds=[5000, 10000, 15000])
+    again = merge_in_batches(spark, arrivals, stores.AIR_KEY, str(tmp_path / "b"),
+                             "measurement_datetime", str(tmp_path / "qb2"))
+    cols = [c for c in one.columns if c != "date"]
+    assert one.select(cols).exceptAll(split.select(cols)).count() == 0
+    assert split.count() == again.count() == one.count()
+    assert_same(one.select(cols), sf001, FS.AIR_BATCH_STORE_SQL)
