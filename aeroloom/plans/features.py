@@ -3,8 +3,6 @@ encodings, standardisation and splits."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -347,7 +345,3 @@ def standardize(spark: SparkSession, tables_dir: str, stats_path: str | None = N
     return z.select("site_code", F.col("latitude").alias("latitude_raw"),
                     F.col("longitude").alias("longitude_raw"), "datetime",
                     *[F.col(f"z_f_{c}").alias(f"z_{c}") for c in REG_FEATURES])
-
-
-def feature_lists() -> str:
-    return json.dumps({"features": REG_FEATURES, "sequence_features": SEQ_FEATURES})
