@@ -180,3 +180,27 @@ SELECT p.site_code, p.latitude, p.longitude,
        (SELECT count(DISTINCT measurement_datetime) FROM weather_gaps g
           WHERE g.latitude = p.latitude AND g.longitude = p.longitude) AS missing_weather
 FROM picked p""")
+
+_REG = ["site_code_enc", "latitude", "longitude", "hour", "day", "month", "weekday",
+        "traffic_flow", "traffic_density", "temp", "feels_like", "pressure", "humidity",
+        "dew_point", "clouds", "wind_speed", "wind_deg"]
+_FEATURE_EXPR = {
+    "site_code_enc": "c.enc", "latitude": "h.latitude", "longitude": "h.longitude",
+    "hour": "hour(h.datetime)", "day": "day(h.datetime)", "month": "month(h.datetime)",
+    "weekday": "isodow(h.datetime) - 1",
+    "traffic_flow": _CODE.format(c="h.traffic_flow"),
+    "traffic_density": _CODE.format(c="h.traffic_density"),
+}
+
+STANDARDIZE_SQL = with_ctes(HISTORY_CTE, """,
+codes AS (SELECT site_code, row_number() OVER (ORDER BY site_code COLLATE "binary") - 1 AS enc
+          FROM (SELECT DISTINCT site_code FROM history WHERE site_code IS NOT NULL)),
+f AS (SELECT h.site_code, h.latitude AS latitude_raw, h.longitude AS longitude_raw, h.datetime,
+             """ + ",\n             ".join(
+    f"CAST({_FEATURE_EXPR.get(c, 'h.' + c)} AS DOUBLE) AS {c}" for c in _REG) + """
+      FROM history h LEFT JOIN codes c ON c.site_code = h.site_code),
+s AS (SELECT """ + ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in _REG) + """
+      FROM f)
+SELECT site_code, latitude_raw, longitude_raw, datetime, """ + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END "
+    f"AS z_{c}" for c in _REG) + "\nFROM f, s")

@@ -59,3 +59,10 @@ def test_batch_store_same_in_consecutive_batches_and_rerun(spark, sf001, tmp_pat
     assert one.select(cols).exceptAll(split.select(cols)).count() == 0
     assert split.count() == again.count() == one.count()
     assert_same(one.select(cols), sf001, FS.AIR_BATCH_STORE_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_standardize_matches_reference_sql(spark, tables):
+    d = os.path.join(data_root(), tables)
+    # z of latitude divides by a tiny spread, so the engines agree to ~7 digits only.
+    assert_same(FE.standardize(spark, d), d, FS.STANDARDIZE_SQL, digits=6)
