@@ -8,7 +8,6 @@ folder, which is the only case where this module picks one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,7 +79,6 @@ def work_dir(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="aeroloom-work-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
@@ -95,6 +93,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the work folder for one run of one job."""
     path = f"{work_dir(spark)}/aeroloom/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
