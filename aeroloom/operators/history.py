@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroloom.functions.columns import iso_day_of_week, location_key
@@ -99,7 +99,7 @@ def air_with_site(air: DataFrame, sites: DataFrame) -> DataFrame:
         F.col("no").alias("nitric_oxide"), F.col("no2").alias("nitrogen_dioxide"),
         F.lit(None).cast("double").alias("oxides_of_nitrogen"), "pm10",
         F.col("pm2_5").alias("pm25"), "co", "o3", "so2", "nh3",
-    ).distinct()
+    )
     return out.orderBy(F.col("measurement_datetime").desc())
 
 
@@ -117,3 +117,23 @@ def weather_with_site(weather: DataFrame, sites: DataFrame,
                                F.col("timestamp").cast("timestamp_ntz"))
     return joined.select("site_code", "site_name", "site_type", *cols,
                          local.alias("local_datetime"))
+
+
+def episodes(air: DataFrame, poor: int = 4) -> DataFrame:
+    """Longest runs of consecutive hours in which a site has a reading with an
+    index of ``poor`` or 5.
+
+    Readings are reduced to hours before anything is numbered, so a site has one
+    row per hour at most, however often it reports.
+    """
+    peaks = ["no2", "pm2_5", "pm10"]
+    value = lambda c: F.max(F.when(~F.isnan(c), F.col(c)))
+    hours = (air.groupBy("site_code", F.date_trunc("hour", "measurement_datetime").alias("hour"))
+             .agg(F.max(F.when(F.col("aqi").between(poor, 5), F.col("aqi"))).alias("worst"),
+                  *[value(c).alias(c) for c in peaks]).where("worst IS NOT NULL"))
+    number = F.row_number().over(Window.partitionBy("site_code").orderBy("hour"))
+    runs = hours.withColumn("run", F.unix_seconds("hour") / 3600 - number)
+    return (runs.groupBy("site_code", "run")
+            .agg(F.min("hour").alias("start_hour"), F.max("hour").alias("end_hour"),
+                 F.count(F.lit(1)).alias("n_hours"), F.max("worst").cast("int").alias("worst_aqi"),
+                 *[F.max(c).alias(f"peak_{c}") for c in peaks]).drop("run"))

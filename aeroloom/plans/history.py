@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from aeroloom.functions import columns as C
 from aeroloom.operators import history as hist
-from aeroloom.operators import profiling
+from aeroloom.operators import profiling, scenarios
 from aeroloom.plans.inputs import Inputs
 from aeroloom.schemas import (HISTORY_COLUMNS, HISTORY_SCHEMA, PROFILE_COLUMNS,
-                              TARGETS, TRAINING_COLUMNS, WEATHER_VARIABLES)
+                              SNAPSHOT_COLUMNS, TARGETS, TRAINING_COLUMNS, WEATHER_VARIABLES)
 from aeroloom.session import run_dir
 
 SNAPSHOT_AT = "2024-06-12 08:00:00"
@@ -39,6 +39,52 @@ def site_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_history(spark, inp.history, path).select(*HISTORY_COLUMNS)
 
 
+def history_range(stored: DataFrame, site_code: str, start: str, end: str) -> DataFrame:
+    """One site's rows of a stored, date-partitioned history from ``start``
+    until before ``end``; only the dates in between are read."""
+    first, last = (F.lit(t).cast("timestamp") for t in (start, end))
+    return (stored.where(F.col("date").between(F.to_date(first), F.to_date(last)))
+            .where((F.col("datetime") >= first) & (F.col("datetime") < last))
+            .where(F.col("site_code") == site_code)
+            .select(*HISTORY_COLUMNS).orderBy("datetime"))
+
+
+def site_history_range(spark: SparkSession, tables_dir: str, site_code: str = "QZZ001",
+                       start: str = "2024-06-01 06:00:00", end: str = "2024-06-30 18:00:00",
+                       stored: str | None = None) -> DataFrame:
+    """One site's wide history between two instants, for its charts.
+
+    ``stored`` is the path of a history table that was written before; without
+    it the history is written first.
+    """
+    if stored is None:
+        stored = f"{run_dir(spark, 'site_history')}/history"
+        write_history(spark, Inputs(spark, tables_dir).history, stored)
+    return history_range(spark.read.parquet(stored), site_code, start, end)
+
+
+def answer_history_requests(spark: SparkSession, tables_dir: str,
+                            now: str = "2024-10-01 00:00:00") -> DataFrame:
+    """Every site's history at the hour that each request asks for.
+
+    A request that can't be answered gives one row that says why in ``status``.
+    The history is joined once per distinct hour asked for.
+    """
+    inp = Inputs(spark, tables_dir)
+    asked = scenarios.history_hours(inp.raw.forecast_requests, now)
+    wanted = asked.where(F.col("status").isNull()).select("datetime").distinct()
+    found = inp.history.join(wanted, "datetime", "left_semi").select(*SNAPSHOT_COLUMNS)
+    right = found.withColumnRenamed("datetime", "_at")
+    joined = asked.join(right, asked["status"].isNull() & (asked["datetime"] == right["_at"]), "left")
+    status = F.coalesce("status", F.when(F.col("_at").isNull(), "no_data").otherwise("ok"))
+    return joined.select("scenario_id", status.alias("status"), *SNAPSHOT_COLUMNS)
+
+
+def pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unbroken spell of poor air at each site, with length and peaks."""
+    return hist.episodes(Inputs(spark, tables_dir).air)
+
+
 def hourly_snapshot(spark: SparkSession, tables_dir: str, at: str = SNAPSHOT_AT,
                     site_code: str | None = None) -> DataFrame:
     """All sites' air, weather and traffic at one hour."""

@@ -205,3 +205,28 @@ def _missing(c: str) -> str:
 NULL_PROFILE_BY_SITE_SQL = with_ctes(HISTORY_CTE, "\nUNION ALL\n".join(
     f"SELECT site_code, '{c}' AS \"column\", count_if({_missing(c)}) AS n_missing, "
     f"count(*) AS n_rows FROM history GROUP BY site_code" for c in _HISTORY_COLS))
+
+
+SITE_HISTORY_RANGE_SQL = with_ctes(HISTORY_CTE, """
+SELECT * FROM history WHERE site_code = 'QZZ001'
+  AND datetime >= TIMESTAMPTZ '2024-06-01 06:00:00+00'
+  AND datetime < TIMESTAMPTZ '2024-06-30 18:00:00+00' ORDER BY datetime""")
+
+POLLUTION_EPISODES_SQL = """
+WITH stored AS (
+  SELECT * FROM air_readings WHERE site_code IS NOT NULL AND measurement_datetime IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY site_code, measurement_datetime ORDER BY seq) = 1),
+hours AS (
+  SELECT site_code, date_trunc('hour', measurement_datetime) AS hour,
+         max(CASE WHEN aqi IN (4, 5) THEN aqi END) AS worst,
+         max(CASE WHEN NOT isnan(no2) THEN no2 END) AS no2,
+         max(CASE WHEN NOT isnan(pm2_5) THEN pm2_5 END) AS pm2_5,
+         max(CASE WHEN NOT isnan(pm10) THEN pm10 END) AS pm10
+  FROM stored GROUP BY ALL),
+runs AS (
+  SELECT *, epoch(hour) / 3600 - row_number() OVER (PARTITION BY site_code ORDER BY hour) AS run
+  FROM hours WHERE worst IS NOT NULL)
+SELECT site_code, min(hour) AS start_hour, max(hour) AS end_hour, count(*) AS n_hours,
+       max(worst) AS worst_aqi, max(no2) AS peak_no2, max(pm2_5) AS peak_pm2_5,
+       max(pm10) AS peak_pm10
+FROM runs GROUP BY site_code, run"""

@@ -81,3 +81,8 @@ def metrics_dashboard(spark: SparkSession, tables_dir: str, now: str = DEFAULT_N
 def metric_trend(spark: SparkSession, tables_dir: str, target: str = "no2") -> DataFrame:
     """One regressor target's scores over time, long form."""
     return metrics.metric_series(Inputs(spark, tables_dir).raw.regressor_runs, target)
+
+
+def metric_trend_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The traffic classifier's accuracy and loss over time, long form."""
+    return metrics.classifier_series(Inputs(spark, tables_dir).raw.classifier_runs)

@@ -94,3 +94,12 @@ SELECT run_id, created_at, split, metric, value FROM (
   UNION ALL SELECT run_id, created_at, split, 2, 'mae', mae FROM regressor_runs
   WHERE model = 'no2')
 ORDER BY created_at, run_id, o"""
+
+
+METRIC_TREND_CLASSIFIER_SQL = """
+SELECT run_id, created_at, model_name, metric, value FROM (
+  SELECT run_id, created_at, model_name, 0 AS o, 'test_accuracy' AS metric,
+         test_accuracy AS value FROM classifier_runs
+  UNION ALL
+  SELECT run_id, created_at, model_name, 1, 'test_loss', test_loss FROM classifier_runs)
+ORDER BY created_at, run_id, o"""

@@ -28,8 +28,8 @@ SITE_FEED_SCHEMA = T.StructType([T.StructField("Sites", T.StructType([
 
 AIR_FEED_SCHEMA = T.StructType([
     T.StructField("list", T.ArrayType(T.StructType([
-        T.StructField("dt", T.LongType()),
-        T.StructField("main", T.StructType([T.StructField("aqi", T.IntegerType())])),
+        T.StructField("dt", T.DoubleType()),
+        T.StructField("main", T.StructType([T.StructField("aqi", T.DoubleType())])),
         T.StructField("components", T.MapType(T.StringType(), T.DoubleType())),
     ])))])
 
@@ -95,8 +95,8 @@ def parse_air_feed(responses: DataFrame) -> DataFrame:
     parsed = ok.select("seq", "site_code", "latitude", "longitude",
                        F.from_json("body", AIR_FEED_SCHEMA).alias("j"))
     data = F.transform("j.list", lambda e: F.struct(
-        F.date_format(F.timestamp_seconds(e["dt"]), TIME_FORMAT).alias("measurement_datetime"),
-        e["main"]["aqi"].alias("aqi"),
+        F.date_format(F.timestamp_seconds(e["dt"].cast("long")), TIME_FORMAT).alias("measurement_datetime"),
+        F.round(e["main"]["aqi"]).cast("int").alias("aqi"),
         e["components"].alias("components")))
     return (parsed.filter(F.size("j.list") > 0)
             .select("seq", "site_code", "latitude", "longitude", data.alias("data")))
