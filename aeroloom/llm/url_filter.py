@@ -11,8 +11,6 @@ confirmed against the stored rule, since two strings can share a digest.
 from __future__ import annotations
 
 import json
-import os
-import tempfile
 from collections.abc import Iterable
 from functools import lru_cache
 from uuid import uuid4
@@ -23,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroloom.llm.workers import share_library
+from aeroloom.session import run_dir
 
 #: (host, start of path, verdict). The longest rule that fits decides.
 RULES = [
@@ -49,8 +48,8 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def publish(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> str:
     """Write the digest file of ``rules``, send it to the executors and return its name.
 
-    The file has one record of fixed size per rule, in the order of the digests,
-    then the rules' strings. Of rules with the same host and path the last counts.
+    It is written to the shared work folder, with one record of fixed size per rule,
+    in the order of the digests, then the rules' strings. Of rules with the same host and path the last counts.
     """
     import xxhash
 
@@ -66,12 +65,13 @@ def publish(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> str:
              "paths": sorted({len(path) for _, path in texts})}
     about = json.dumps(shape).encode()
     name = f"url-rules-{uuid4().hex}.bin"
-    path = os.path.join(tempfile.mkdtemp(prefix="aeroloom-rules-"), name)
-    with open(path, "wb") as out:
-        out.write(len(about).to_bytes(8, "little") + about)
-        out.write(np.sort(heads, order="digest").tobytes())
-        out.write(b"".join(strings))
-    spark.sparkContext.addFile(path)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{run_dir(spark, 'url-rules')}/{name}")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = files.create(path)
+    out.write(len(about).to_bytes(8, "little") + about
+              + np.sort(heads, order="digest").tobytes() + b"".join(strings))
+    out.close()
+    spark.sparkContext.addFile(files.makeQualified(path).toString())
     return name
 
 
