@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aeroloom.operators import stores
 from aeroloom.schemas import MESSAGE_SCHEMA, SITE_COLUMNS
 from aeroloom.sources import messages
-from aeroloom.sources.store_tables import merge_first, read_if_exists
+from aeroloom.sources.store_tables import merge_first, read_first, read_if_exists
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -103,7 +103,7 @@ class FactStore:
         return self.stored()
 
     def stored(self) -> DataFrame | None:
-        return read_if_exists(self.spark, self.table)
+        return read_first(self.spark, self.table, self.keys)
 
 
 def air_store(spark: SparkSession, base: str) -> FactStore:
