@@ -113,33 +113,33 @@ def visits(tree: tuple, query: np.ndarray, limit: int | None) -> list[int]:
     return order
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, query_ids: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` best of ``ids`` for each query by score, ties to the smaller id."""
-    found = []
-    for query, row in zip(query_ids, scores):
-        row = np.where(ids == query, -np.inf, row)
-        if len(row) > k:
-            least = np.partition(row, len(row) - k)[len(row) - k]
-            at = np.flatnonzero((row >= least) & (row > -np.inf))
-        else:
+def _best(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, asked: np.ndarray, k: int
+          ) -> pd.DataFrame:
+    """The ``k`` rows of ``x`` nearest to each row of ``asked``, ties to the smaller id.
+
+    One matrix product finds all rows that can be among them, allowing for its
+    rounding. Their scores are then summed in the order of the components, so that
+    a pair's score doesn't depend on the rows it is compared with.
+    """
+    found = [(query_ids[:0], ids[:0], np.zeros(0))]
+    longest = np.sqrt((x * x).sum(1).max(initial=0))
+    for part in range(0, len(asked), 256):
+        block = asked[part:part + 256]
+        slack = 1e-14 * (x.shape[1] + 1) * longest * np.sqrt((block * block).sum(1))
+        for query, vector, row, off in zip(query_ids[part:], block, block @ x.T, slack):
+            row[ids == query] = -np.inf
             at = np.flatnonzero(row > -np.inf)
-        at = at[np.lexsort((ids[at], -row[at]))][:k]
-        found.append(pd.DataFrame({"query_id": query, "vec_id": ids[at], "score": row[at]}))
-    return pd.concat(found) if found else pd.DataFrame(
-        {"query_id": ids[:0], "vec_id": ids[:0], "score": np.zeros(0)})
+            if len(at) > k:
+                at = np.flatnonzero(row >= np.partition(row, len(row) - k)[len(row) - k] - off)
+            score = np.cumsum(x[at] * vector, axis=1)[:, -1]
+            best = np.lexsort((ids[at], -score))[:k]
+            found.append((np.repeat(query, len(best)), ids[at[best]], score[best]))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
 _PAIRS = "query_id long, vec_id long, score double"
 
 
-def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Inner products summed in the order of the components, whatever the tile."""
-    total = np.zeros((len(queries), len(vectors)))
-    for a, b in zip(queries.T, vectors.T):
-        total += a[:, None] * b
-    return total
-
-
 def _top(pairs: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -156,7 +156,7 @@ def _calibrated(vectors: DataFrame, queries: pd.DataFrame, tree: tuple, longest:
             ids, x = batch["id"].to_numpy(), _matrix(batch["v"])
             for part in range(0, len(ids), TILE_ROWS):
                 own = slice(part, part + TILE_ROWS)
-                best = _best(ids[own], asked @ x[own].T, names, k)
+                best = _best(ids[own], x[own], names, asked, k)
                 leaf = pd.Series(leaf_of(tree, _lifted(x[own], longest)), ids[own])
                 yield best.assign(leaf=leaf[best["vec_id"]].to_numpy())
 
@@ -178,7 +178,8 @@ def search(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int = 2
 
     ``vectors`` has ``id`` and ``v``. Null, zero and non-finite vectors, and rows
     without an id, take no part. An id that occurs more than once is several rows
-    with one name, none of which is its own neighbour. The result has
+    with one name, none of which is its own neighbour. Vectors that differ in length
+    have no inner product and raise a ``ValueError``. The result has
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner
     product.
     """
@@ -229,16 +230,14 @@ def search(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int = 2
                 .select("leaf", "parts", "turns", "id", "v"))
 
     def compare(stored: pa.Table, queries: pa.Table) -> pa.Table:
-        if not stored.num_rows or not queries.num_rows:
-            best = _best(np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0, np.int64), k)
-        else:
-            x, q = (v.combine_chunks().flatten().to_numpy().reshape(len(v), -1)
-                    for v in (stored["v"], queries["q_v"]))
-            ids, names = stored["id"].to_numpy(), queries["q_id"].to_numpy()
-            best = pd.concat([_best(ids, _products(q[i:i + 256], x), names[i:i + 256], k)
-                              for i in range(0, len(q), 256)])
+        x, q = (v.combine_chunks().flatten().to_numpy().reshape(len(v), -1) if len(v) else
+                np.zeros((0, 1)) for v in (stored["v"], queries["q_v"]))
+        if not len(x):
+            q = q[:0]
+        best = _best(stored["id"].to_numpy(), x, queries["q_id"].to_numpy(), q, k)
         return pa.Table.from_pandas(best, pa.schema([
-            ("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]), preserve_index=False)
+            ("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]),
+            preserve_index=False)
 
     stored = spread(filed, "parts", "turns")
     queries = spread(routed, "turns", "parts").toDF("q_leaf", "q_part", "q_turn", "q_id", "q_v")
