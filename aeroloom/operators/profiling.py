@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroloom.functions.columns import is_missing, level_code
+from aeroloom.session import ensure_checkpoint_dir
 
 
 def numeric_profile_columns(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
@@ -102,6 +103,7 @@ def correlations(df: DataFrame, xs: Sequence[str], ys: Sequence[str] | None = No
     a pair's pairwise-complete sums are the sums over the patterns holding
     both columns: a small second aggregation.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     square = ys is None
     ys = list(xs) if square else list(ys)
     cols = list(dict.fromkeys([*xs, *ys]))
@@ -127,7 +129,8 @@ def correlations(df: DataFrame, xs: Sequence[str], ys: Sequence[str] | None = No
                  F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
     for a, b in prod_pairs:
         aggs.append(F.sum(F.coalesce(F.col(a) * F.col(b), F.lit(0.0))).alias(f"p_{a}__{b}"))
-    groups = centred.withColumn("_mask", mask).groupBy(*by, "_mask").agg(*aggs)
+    # Small, and read three times below.
+    groups = centred.withColumn("_mask", mask).groupBy(*by, "_mask").agg(*aggs).checkpoint()
     keys = [*by, "_mask"]
     col_stats = groups.select(*keys, "n", F.explode(F.array(*[F.struct(
         F.lit(c).alias("c"), F.lit(idx[c]).alias("i"), F.col(f"s_{c}").alias("s"),

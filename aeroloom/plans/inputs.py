@@ -20,10 +20,12 @@ class Inputs:
     Every property is a lazy DataFrame; nothing runs until an action.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, raw=None):
+        """``raw`` has the landed tables as attributes; without it they are
+        read from ``tables_dir``."""
         self.spark = spark
         self.dir = tables_dir
-        self.raw = Tables(spark, tables_dir)
+        self.raw = raw or Tables(spark, tables_dir)
 
     @cached_property
     def current_sites(self) -> DataFrame:
