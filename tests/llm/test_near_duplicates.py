@@ -107,6 +107,20 @@ def test_near_lines_within_three_bits_link(spark):
     assert found == {1: 1, 2: 1}
 
 
+def test_lines_with_a_changed_word_are_removed(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9)))
+    rows = []
+    for i in range(60):
+        own = [word() for _ in range(12 if i % 2 else 30)]
+        changed = own.copy()
+        changed[rng.randrange(len(own))] = word()
+        rows += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(changed))]
+    found = lines.dedupe_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    gone = {r.doc_id for r in found.where("n_dropped = 1").collect()}
+    assert all(i % 2 for i in gone) and len(gone) >= 57
+
+
 def test_line_dedup_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lines.dedupe_lines(spark, docs).count() == 0
