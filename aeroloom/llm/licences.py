@@ -1,7 +1,8 @@
 """Find the licence of every file of a source tree.
 
-The lines of each text are compared with the wording of known licence notices by
-the cosine of their TF-IDF vectors. A file that names no licence takes that of
+Each text's lines, and runs of lines, as notices are often wrapped, are compared
+with the headers, titles and short wordings of known licences by the cosine of
+their TF-IDF vectors. A file that names no licence takes that of
 the nearest directory above it which has a licence file.
 """
 
@@ -17,23 +18,40 @@ from pyspark.sql import functions as F
 from aeroloom.llm.workers import share_library
 from aeroloom.session import ensure_checkpoint_dir
 
-#: Usual wordings of notices by SPDX identifier.
+
+def _gnu(name: str, version: str) -> list[str]:
+    """The file header and the title of a licence of the GNU project."""
+    return [f"This program is free software: you can redistribute it and/or modify it under the "
+            f"terms of the GNU {name} as published by the Free Software Foundation, either version "
+            f"{version} of the License, or (at your option) any later version.",
+            f"GNU {name} Version {version}"]
+
+
+#: Headers, titles and usual wordings of notices by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Licensed under the Apache "
+                   "License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at",
+                   "Apache License Version 2.0, January 2004"],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without "
                      "modification, are permitted", "Released under the BSD License"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0",
                   "Licensed under the Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Licensed under the Creative Commons "
                      "Attribution-NonCommercial 4.0 International License"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
+                *_gnu("General Public License", "3")],
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
     "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to "
             "any person obtaining a copy of this software and associated documentation files"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, "
-                "v. 2.0"],
+                "v. 2.0", "Mozilla Public License Version 2.0"],
 }
 
-#: Least cosine at which a line counts as a notice.
+#: Least cosine at which a line or a run of lines counts as a notice.
 THRESHOLD = 0.75
 
 #: Names of files that speak for their directory.
@@ -69,7 +87,7 @@ def document_frequencies(texts: DataFrame, terms: list[bytes]) -> dict[bytes, in
 
 
 class Matcher:
-    """Cosine of single lines to the notices, with weights of the corpus at hand."""
+    """Cosine of lines and runs of lines to the notices, with weights of the corpus at hand."""
 
     def __init__(self, templates: dict[str, list[str]], found_in: dict[bytes, int]):
         n = found_in[b""]
@@ -82,23 +100,43 @@ class Matcher:
                           for t, c in _terms(wording).items()}
                 size = sum(x * x for x in vector.values()) ** 0.5
                 self.notices.append((name, {t: x / size for t, x in vector.items()}))
-        # A line that lacks the heaviest terms of every notice can't reach any.
-        telling = {max(vector, key=lambda t: (vector[t], t)) for _, vector in self.notices}
-        telling |= {t for _, vector in self.notices for t, x in vector.items() if x * x > 0.08}
-        self.telling = re.compile(b"|".join(sorted(map(re.escape, telling))))
+        # Lines without any of a notice's heaviest terms, which make up half of it, are unlike it.
+        telling = set()
+        for _, vector in self.notices:
+            share = 0.0
+            for term in sorted(vector, key=lambda t: (-vector[t], t)):
+                if share <= 0.5:
+                    telling.add(term)
+                share += vector[term] ** 2
+        self.telling = telling
+        self.longest = max((sum(_terms(w).values()) for ws in templates.values() for w in ws),
+                           default=0) * 3 // 2
 
     def best(self, text: str | None) -> tuple[str | None, float]:
-        """The notice nearest to any line of the text, ties to the first name."""
+        """The notice nearest to any line or run of lines of the text, ties to the first name."""
         found: tuple[str | None, float] = (None, 0.0)
-        for line in (text or "").split("\n"):
-            if not self.telling.search(line.lower().encode("utf-8", "replace")):
-                continue
-            vector = {t: c * self.weight.get(t, self.rarest) for t, c in _terms(line).items()}
-            size = sum(x * x for x in vector.values()) ** 0.5
-            for name, notice in self.notices:
-                cosine = sum(x * vector.get(t, 0.0) for t, x in notice.items()) / (size or 1)
-                if cosine > found[1] + 1e-12:
-                    found = name, cosine
+        if self.telling.isdisjoint(_TERM.findall((text or "").lower().encode("utf-8", "replace"))):
+            return found
+        lines = [terms for line in (text or "").split("\n") if (terms := _terms(line))]
+        sizes = [sum(terms.values()) for terms in lines]
+        tells = [not self.telling.isdisjoint(terms) for terms in lines]
+        for first in range(len(lines)):
+            run: dict[bytes, float] = {}
+            length, told = 0, False
+            for at in range(first, len(lines)):
+                length += sizes[at]
+                if at > first and length > self.longest:
+                    break
+                for t, c in lines[at].items():
+                    run[t] = run.get(t, 0.0) + c * self.weight.get(t, self.rarest)
+                told = told or tells[at]
+                if not told:
+                    continue
+                size = sum(x * x for x in run.values()) ** 0.5
+                for name, notice in self.notices:
+                    cosine = sum(x * run[t] for t, x in notice.items() if t in run) / size
+                    if cosine > found[1] + 1e-12:
+                        found = name, cosine
         return found
 
 
@@ -110,7 +148,7 @@ def scan(spark: SparkSession, files: DataFrame, templates: dict[str, list[str]]
          threshold: float = THRESHOLD) -> DataFrame:
     """Add ``licence``, ``score`` and ``licence_from`` to ``files``, which has ``path`` and ``text``.
 
-    ``licence_from`` is ``file`` if a line of the text names the licence, the
+    ``licence_from`` is ``file`` if the text itself names the licence, the
     directory it was taken from, or null if there is none. ``score`` is the
     cosine behind it. Where a directory has several licence files, the clearest
     one speaks, then the one with the smallest path. A null path lies in no

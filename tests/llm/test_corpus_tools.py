@@ -104,6 +104,24 @@ def test_nearest_neighbours_match_all_comparisons(spark):
     assert vector_search.search(spark, vectors.limit(0), vectors.id % 20 == 0).count() == 0
 
 
+def test_licence_headers_over_several_lines(spark):
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+
+import os
+"""
+    files = spark.createDataFrame(
+        [("a/x.py", header.format(3)), ("a/y.py", header.format(2)),
+         ("a/LICENSE", "MIT License\n\nPermission is hereby granted, free of charge, to any\n"
+                       "person obtaining a copy of this software and associated\n"
+                       "documentation files"), ("a/z.py", "import os")], "path string, text string")
+    found = {r.path: (r.licence, r.licence_from) for r in licences.scan(spark, files).collect()}
+    assert found == {"a/x.py": ("GPL-3.0", "file"), "a/y.py": ("GPL-2.0", "file"),
+                     "a/LICENSE": ("MIT", "file"), "a/z.py": ("MIT", "a")}
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "plain"),
