@@ -2,11 +2,13 @@
 
 A topic is a folder (or file) of message rows (seq, topic, sent_at, value),
 read with the file stream source; a Kafka topic maps to the same contract
-with the offset as ``seq``. Stores are ``foreachBatch`` sinks that merge each
-micro-batch insert-if-absent into a Parquet table, so a micro-batch that is
-re-run after a failure, or a source that is replayed from the start, adds
-nothing. No watermark is used: backfill legitimately delivers rows a year
-late, and the store itself holds the state.
+with the offset as ``seq``. A fact stream keeps the earliest arrival of each key
+in its state and hands on only keys that are new or got an earlier row, so a
+micro-batch appends to the stored table without reading it. The state lives in
+RocksDB, on the executors' disks and in the checkpoint. Reading the table picks
+the earliest row per key, so a micro-batch that is re-run after a failure, or a
+source that is replayed from the start, changes nothing. No watermark is used:
+backfill legitimately delivers rows a year late.
 """
 
 from __future__ import annotations
@@ -20,9 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aeroloom.operators import stores
+from aeroloom.operators.stores import first_arrival, null_key_reason
 from aeroloom.schemas import MESSAGE_SCHEMA, SITE_COLUMNS
 from aeroloom.sources import messages
-from aeroloom.sources.store_tables import merge_first, read_first, read_if_exists
+from aeroloom.sources.store_tables import (append_rows, merge_first, read_first,
+                                            read_if_exists)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -52,9 +56,10 @@ def read_topic(spark: SparkSession, source: str, topic: str | None = None,
 
 
 def run_available(stream: DataFrame, checkpoint: str,
-                  batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
+                  batch: Callable[[DataFrame, int], None], mode: str = "append"
+                  ) -> StreamingQuery:
     """Process everything available now through ``batch`` and stop."""
-    q = (stream.writeStream.foreachBatch(batch)
+    q = (stream.writeStream.foreachBatch(batch).outputMode(mode)
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -62,13 +67,36 @@ def run_available(stream: DataFrame, checkpoint: str,
 
 
 def quarantine_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Insert-if-absent the batch's rejects, keyed by (topic, seq, position)."""
-    rej = messages.rejects(batch).withColumn("unit", F.coalesce("position", F.lit(-1)))
-    existing = read_if_exists(spark, path)
-    if existing is not None:
-        rej = rej.join(existing.select("topic", "seq", "unit"), ["topic", "seq", "unit"],
-                       "left_anti")
-    rej.write.mode("append").parquet(path)
+    """Insert-if-absent the batch's rejects, keyed by (topic, seq, position).
+
+    Only the batch's range of ``seq`` is looked up in the stored rejects, and a
+    batch without rejects doesn't touch them.
+    """
+    rej = messages.rejects(batch).withColumn("unit", F.coalesce("position", F.lit(-1))).persist()
+    low, high = rej.agg(F.min("seq"), F.max("seq")).first()
+    if low is not None:
+        existing = read_if_exists(spark, path)
+        new = rej
+        if existing is not None:
+            own = existing.where(F.col("seq").between(low, high)).select("topic", "seq", "unit")
+            new = rej.join(own, ["topic", "seq", "unit"], "left_anti")
+        new.write.mode("append").parquet(path)
+    rej.unpersist()
+
+
+#: Keeps the state of streams on disk instead of in the executors' memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def new_firsts(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Of a stream of ``rows``, those that are the earliest arrival of their key so far.
+
+    Run it in update mode. The state remembers in which micro-batch each earliest row
+    came; a key that the current one only repeats is dropped.
+    """
+    known = rows.where(null_key_reason(keys).isNull()).withColumn("_batch", F.current_timestamp())
+    return (first_arrival(known, keys, [*order, "_batch"])
+            .where(F.col("_batch") == F.current_timestamp()).drop("_batch"))
 
 
 class FactStore:
@@ -98,10 +126,23 @@ class FactStore:
 
     def run(self, source: str, checkpoint: str, topic: str,
             files_per_trigger: int | None = None) -> DataFrame | None:
+        """Bring all waiting messages of ``topic`` into the store and return it."""
+        self.ingest(source, checkpoint, topic, files_per_trigger)
         stream = read_topic(self.spark, source, topic, files_per_trigger)
-        run_available(stream, checkpoint, self.merge)
+        run_available(stream, f"{checkpoint}/rejects", lambda batch, _: quarantine_batch(
+            self.spark, batch, self.quarantine))
         return self.stored()
 
+    def ingest(self, source: str, checkpoint: str, topic: str,
+               files_per_trigger: int | None = None) -> None:
+        """Append the first arrivals of all waiting messages to the stored table."""
+        self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+        rows = self.decode(read_topic(self.spark, source, topic, files_per_trigger))
+        run_available(new_firsts(rows, self.keys, self.order), checkpoint, self.append, "update")
+
+    def append(self, firsts: DataFrame, batch_id: int | None = None) -> None:
+        append_rows(firsts.drop(*self.drop), self.table, self.date_of)
+
     def stored(self) -> DataFrame | None:
         return read_first(self.spark, self.table, self.keys)
 
