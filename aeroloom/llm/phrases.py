@@ -97,7 +97,7 @@ def _by_language(held: list[tuple]) -> Iterator[Words]:
 
 def _slots(lang: str, word: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slots of all words, and of all pairs by their first word (0 without a next one)."""
-    seed = np.uint64(int.from_bytes(lang.encode()[:8], "little"))
+    seed = np.array([int.from_bytes(lang.encode()[:8], "little")], np.uint64)
     one = spans.mixed(word + seed * _PAIR)
     two = spans.mixed(one * _PAIR + np.append(word[1:], word[:1]))
     shift = np.uint64(64 - SLOT_BITS)
@@ -167,7 +167,9 @@ def stripes(texts: DataFrame, full: np.ndarray) -> DataFrame:
 
         for lang, word, joined, letters in _parts(batches):
             one, two = _slots(lang, word, joined)
-            known, pair = is_full(one), joined & is_full(two)
+            # A pair may have a full slot although one of its words hasn't.
+            known = is_full(one)
+            pair = joined & is_full(two) & known & np.append(known[1:], False)
             names, at, number = np.unique(word[known], return_index=True, return_inverse=True)
             yield _rows(lang, [0], [0], None, [0, 1], [0], [len(word)])
             if not len(names):

@@ -7,9 +7,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from aeroloom.llm import phrases
+from aeroloom.workers import share_library
 
 
 def plain_phrases(docs, min_count, top=2000):
@@ -56,3 +58,16 @@ def test_phrases_equal_those_of_a_full_count(spark, min_count, top):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert phrases.collocations(docs).count() == 0
+
+
+def test_slots_that_are_full_by_chance_change_nothing(spark):
+    rng = random.Random(1)
+    docs = [("en", " ".join(rng.choice(["a", "b", f"rare{rng.randrange(200)}"]) for _ in range(40)))
+            for _ in range(60)]
+    texts = spark.createDataFrame(docs, "lang string, text string")
+    share_library(spark)
+    full = phrases.full_slots(texts, 5)
+    noise = np.random.default_rng(1).integers(0, 256, len(full), np.uint8)
+    want, got = (sorted(phrases.merged(phrases.stripes(texts, bits), 5).collect(), key=str)
+                 for bits in (full, full | noise))
+    assert len(want) > 5 and got == want
