@@ -35,7 +35,7 @@ REPLACED_AT = 50
 TOP, SCALE = 2000, 1_000_000
 
 #: Bytes of text whose phrases a task counts together.
-PART_BYTES = 16 << 20
+PART_BYTES = 6 << 20
 
 #: Bits of a slot number, and how many of them number the slots of one row.
 SLOT_BITS, ROW_BITS = 28, 18
@@ -56,9 +56,10 @@ Words = tuple[str, np.ndarray, np.ndarray, Callable[[np.ndarray], pa.Array]]
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     """The words of each language in texts of about ``PART_BYTES`` together."""
-    held, size = [], 0
+    held, size, codes = [], 0, {}
     for batch in batches:
-        langs = batch.column("lang").to_numpy(zero_copy_only=False).astype(str)
+        langs = np.array([codes.setdefault(lang, len(codes))
+                          for lang in batch.column("lang").to_pylist()], np.int32)
         for row, data, bounds in spans.blocks(batch.column("text")):
             start, stop, text = spans.words(data, bounds, _INSIDE)
             if not len(start):
@@ -71,13 +72,13 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
                          start + size, stop + size, data))
             size += len(data)
             if size >= PART_BYTES:
-                yield from _by_language(held)
+                yield from _by_language(held, list(codes))
                 held, size = [], 0
     if held:
-        yield from _by_language(held)
+        yield from _by_language(held, list(codes))
 
 
-def _by_language(held: list[tuple]) -> Iterator[Words]:
+def _by_language(held: list[tuple], names: list[str]) -> Iterator[Words]:
     langs, word, joined, start, stop, data = (np.concatenate(x) for x in zip(*held))
     # No word has the hash that stands for none.
     word = np.maximum(word, np.uint64(1))
@@ -92,7 +93,7 @@ def _by_language(held: list[tuple]) -> Iterator[Words]:
     for lang in np.unique(langs):
         own = np.flatnonzero(langs == lang)
         # Words of a text lie side by side, so neighbours stay neighbours.
-        yield str(lang), word[own], joined[own], lambda at, own=own: letters(own[at])
+        yield names[lang], word[own], joined[own], lambda at, own=own: letters(own[at])
 
 
 def _slots(lang: str, word: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
