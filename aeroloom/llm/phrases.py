@@ -6,9 +6,9 @@ parts of the corpus, and stripes of one prefix are merged entry by entry. The me
 table then holds everything that a score needs: the totals of words and pairs, their
 extensions, and the commonest extension of each pair.
 
-Most phrases are rare, so a first pass over the texts counts words and pairs in a
-table of fixed size, several to a slot. A phrase can't be frequent unless the slots of
-its words and pairs are full, and only such phrases get into stripes. In corpora of
+Most phrases are rare, so a first pass over the texts counts words and phrases in a
+table of fixed size, several to a slot. A phrase can't be frequent unless its slot and
+those of its parts are full, and only such phrases get into stripes. In corpora of
 far more words than slots the table rules out little; the results stay the same.
 """
 
@@ -38,7 +38,7 @@ TOP, SCALE = 2000, 1_000_000
 PART_BYTES = 6 << 20
 
 #: Bits of a slot number, and how many of them number the slots of one row.
-SLOT_BITS, ROW_BITS = 28, 18
+SLOT_BITS, ROW_BITS = 28, 16
 
 #: Bytes that end a piece of text, which no phrase crosses.
 _BREAKS = np.zeros(256, bool)
@@ -96,17 +96,17 @@ def _by_language(held: list[tuple], names: list[str]) -> Iterator[Words]:
         yield names[lang], word[own], joined[own], lambda at, own=own: letters(own[at])
 
 
-def _slots(lang: str, word: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of all words, and of all pairs by their first word (0 without a next one)."""
+def _slots(lang: str, word: np.ndarray) -> list[np.ndarray]:
+    """The slots of the one, two and three words that begin at each word."""
     seed = np.array([int.from_bytes(lang.encode()[:8], "little")], np.uint64)
     one = spans.mixed(word + seed * _PAIR)
-    two = spans.mixed(one * _PAIR + np.append(word[1:], word[:1]))
-    shift = np.uint64(64 - SLOT_BITS)
-    return (one >> shift).astype(np.int64), np.where(joined, two >> shift, 0).astype(np.int64)
+    two = spans.mixed(one * _PAIR + np.roll(word, -1))
+    three = spans.mixed(two * _PAIR + np.roll(word, -2))
+    return [(x >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for x in (one, two, three)]
 
 
 def full_slots(texts: DataFrame, min_count: int = MIN_COUNT) -> np.ndarray:
-    """A bit for each slot: whether its words and pairs occur ``min_count`` times in all.
+    """A bit for each slot: whether its phrases occur ``min_count`` times in all.
 
     The counts are added up over the cluster; only the bits reach the driver, which
     are 32 MB for any corpus.
@@ -115,11 +115,12 @@ def full_slots(texts: DataFrame, min_count: int = MIN_COUNT) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, word, joined, _ in _parts(batches):
-            one, two = _slots(lang, word, joined)
-            slot, n = np.unique(np.concatenate([one, two[joined]]), return_counts=True)
+            one, two, three = _slots(lang, word)
+            both = joined & np.append(joined[1:], False)
+            slot, n = np.unique(np.concatenate([one, two[joined], three[both]]), return_counts=True)
             row, first = np.unique(slot >> ROW_BITS, return_index=True)
             ends = [*first[1:], len(slot)]
-            place, n = (slot & (width - 1)).astype("<u4"), np.minimum(n, min_count).astype(np.uint8)
+            place, n = (slot & (width - 1)).astype("<u2"), np.minimum(n, min_count).astype(np.uint8)
             yield pa.record_batch({
                 "row": pa.array(row.astype(np.int32)),
                 "places": pa.array([place[i:j].tobytes() for i, j in zip(first, ends)], pa.binary()),
@@ -138,7 +139,7 @@ def full_slots(texts: DataFrame, min_count: int = MIN_COUNT) -> np.ndarray:
                     yield bits()
                     total[:] = 0
                 last = row
-                total[np.frombuffer(places, "<u4")] += np.frombuffer(counts, np.uint8)
+                total[np.frombuffer(places, "<u2")] += np.frombuffer(counts, np.uint8)
         if last is not None:
             yield bits()
 
@@ -167,7 +168,7 @@ def stripes(texts: DataFrame, full: np.ndarray) -> DataFrame:
             return (bits[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)
 
         for lang, word, joined, letters in _parts(batches):
-            one, two = _slots(lang, word, joined)
+            one, two, three = _slots(lang, word)
             # A pair may have a full slot although one of its words hasn't.
             known = is_full(one)
             pair = joined & is_full(two) & known & np.append(known[1:], False)
@@ -178,9 +179,7 @@ def stripes(texts: DataFrame, full: np.ndarray) -> DataFrame:
             ids = np.zeros(len(word) + 2, np.int64)
             ids[:-2][known] = number + 1
             names = np.concatenate([[0], names]).astype(np.uint64)
-            triple = pair.copy()
-            triple[:-1] &= pair[1:]
-            triple[-1] = False
+            triple = pair & np.append(pair[1:], False) & is_full(three)
             here = np.arange(len(word))
             zero = np.zeros(len(word), np.int64)
             for kept, second, after in ((known, zero, zero), (pair, zero, ids[here + 1]),
