@@ -35,7 +35,7 @@ REPLACED_AT = 50
 TOP, SCALE = 2000, 1_000_000
 
 #: Bytes of text whose phrases a task counts together.
-PART_BYTES = 6 << 20
+PART_BYTES = 10 << 20
 
 #: Bits of a slot number, and how many of them number the slots of one row.
 SLOT_BITS, ROW_BITS = 28, 16
@@ -80,6 +80,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
 
 def _by_language(held: list[tuple], names: list[str]) -> Iterator[Words]:
     langs, word, joined, start, stop, data = (np.concatenate(x) for x in zip(*held))
+    held.clear()
     # No word has the hash that stands for none.
     word = np.maximum(word, np.uint64(1))
 
