@@ -107,6 +107,36 @@ def test_near_lines_within_three_bits_link(spark):
     assert found == {1: 1, 2: 1}
 
 
+def test_edit_similarity_equals_the_table_of_distances():
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            new = [i]
+            for j, y in enumerate(b, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+            row = new
+        return row[-1]
+
+    rng = random.Random(3)
+    for _ in range(4000):
+        a, b = ("".join(rng.choices("ab c", k=rng.randint(0, 16))) for _ in range(2))
+        if rng.random() < 0.5:
+            at = rng.randint(0, len(a))
+            b = a[:at] + rng.choice(["", "b", " c"]) + a[at + rng.randint(0, 2):]
+        assert lines.edits(a, b) == distance(a, b)
+        for similarity in (0.5, 0.8):
+            most = int(max(len(a), len(b)) * (1 - similarity) + 1e-9)
+            assert lines.alike(a, b, similarity) == (distance(a, b) <= most)
+
+
+def test_very_long_lines_are_compared(spark):
+    rng = random.Random(4)
+    one = "".join(rng.choices("abcdefgh ", k=60_000))
+    rows = [(1, one), (2, one[:30_000] + "new words here" + one[30_000:])]
+    found = lines.dedupe_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_dropped for r in found.collect()} == {1: 0, 2: 1}
+
+
 def test_lines_with_a_changed_word_are_removed(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9)))
