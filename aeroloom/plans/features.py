@@ -12,7 +12,7 @@ from aeroloom.operators import asof, ranks, sequences
 from aeroloom.plans.inputs import Inputs
 from aeroloom.schemas import (AIR_COLUMNS, LEVELS, REG_FEATURES, SEQ_FEATURES,
                               WEATHER_MEASURES)
-from aeroloom.session import run_dir
+from aeroloom.session import ensure_checkpoint_dir, run_dir
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 SPLIT_SEED = 42
@@ -83,14 +83,18 @@ def quintile_label(score: Column, cuts: list[Column]) -> Column:
 
 def label_by_quintiles(scored: DataFrame, by: list[str] | None = None,
                        approximate: bool = False, accuracy: int = 10000) -> DataFrame:
-    """Add ``traffic_flow`` from the quintiles of ``aqi_score``, globally or
-    per group. The cut table has one row per group, so it is broadcast."""
+    """Add ``traffic_flow`` from the quintiles of ``aqi_score``, globally
+    or per group. The scored rows are kept in the checkpoint folder, as finding
+    the cuts and applying them reads them several times."""
     by = by or []
+    ensure_checkpoint_dir(scored.sparkSession)
+    scored = scored.checkpoint()
     if approximate:
         cuts = ranks.approx_quantiles(scored, "aqi_score", QUINTILES, by, accuracy)
     else:
         cuts = ranks.exact_quantiles(scored, "aqi_score", QUINTILES, by)
-    joined = join_small(scored, cuts, by)
+    # One row of cuts is broadcast. One per group grows with the groups, so Spark decides.
+    joined = scored.join(cuts, by, "left") if by else join_small(scored, cuts)
     label = quintile_label(F.col("aqi_score"), [F.col(f"q{i}") for i in range(4)])
     return joined.withColumn("traffic_flow", label).drop("q0", "q1", "q2", "q3")
 
@@ -165,11 +169,10 @@ def seq_feature_array() -> Column:
 def sequence_frame(inp: Inputs, length: int = 24) -> DataFrame:
     """Each training row with at least ``length`` predecessors at its
     location: its label and the preceding rows' features, oldest first."""
-    ranked = ranked_training(inp)
-    windows = sequences.preceding_windows(ranked, ["_loc"], seq_feature_array(), length)
-    rows = ranked.select("_loc", "_rank", "site_code", "measurement_datetime",
-                         F.col("flow_index").alias("label"))
-    return rows.join(windows, ["_loc", "_rank"]).select(
+    ranked = ranked_training(inp).select("_loc", "_rank", "site_code", "measurement_datetime",
+                                         F.col("flow_index").alias("label"),
+                                         seq_feature_array().alias("_features"))
+    return sequences.preceding_windows(ranked, ["_loc"], F.col("_features"), length).select(
         "site_code", "measurement_datetime", "label", F.col("window").alias("features"))
 
 
@@ -288,7 +291,7 @@ def regression_features(history: DataFrame, site_codes: DataFrame) -> DataFrame:
     cal = C.calendar_columns("datetime")
     codes = site_codes.select(F.col("value").alias("site_code"),
                               F.col("code").cast("double").alias("site_code_enc"))
-    df = history.join(F.broadcast(codes), "site_code", "left")
+    df = history.join(codes, "site_code", "left")
     feats = {
         "site_code_enc": F.col("site_code_enc"),
         "latitude": F.col("latitude"), "longitude": F.col("longitude"),

@@ -2,8 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from aeroloom.operators.sequences import preceding_windows
 from aeroloom.plans import features as FE
 from aeroloom.plans.inputs import Inputs
 from conftest import data_root
@@ -99,3 +101,14 @@ def test_quantile_worked_example(spark):
     assert labels == ["low", "moderate_low", "moderate", "moderate_high", "high", "high"]
     same = spark.createDataFrame([(5.0,)] * 4, "aqi_score double")
     assert {r.traffic_flow for r in FE.label_by_quintiles(same).collect()} == {"high"}
+
+
+@pytest.mark.parametrize("chunk", [1, 3, 5, 100])
+def test_windows_reach_into_earlier_chunks(spark, chunk):
+    rows = [(loc, rank, float(rank)) for loc, n in (("a", 17), ("b", 4), ("c", 5))
+            for rank in range(n)]
+    ranked = spark.createDataFrame(rows, "loc string, _rank long, x double")
+    found = preceding_windows(ranked, ["loc"], F.array("x"), 4, chunk).collect()
+    assert sorted((r.loc, r._rank, [x for x, in r.window]) for r in found) == [
+        (loc, rank, [float(i) for i in range(rank - 4, rank)])
+        for loc, rank, _ in rows if rank >= 4]
