@@ -112,3 +112,17 @@ def test_windows_reach_into_earlier_chunks(spark, chunk):
     assert sorted((r.loc, r._rank, [x for x, in r.window]) for r in found) == [
         (loc, rank, [float(i) for i in range(rank - 4, rank)])
         for loc, rank, _ in rows if rank >= 4]
+
+
+def test_sequences_are_split_before_they_are_built(spark, sf0001):
+    from aeroloom.plans import features as FE
+    from aeroloom.plans import traffic as TR
+    from aeroloom.plans.inputs import Inputs
+    rows = TR.split_rows(Inputs(spark, sf0001))
+    assert dict(rows.dtypes)["_features"] == "array<double>"
+    got = TR.split_sequences(Inputs(spark, sf0001))
+    want = FE.sequence_frame(Inputs(spark, sf0001)).join(
+        FE.stratified_split(spark, sf0001).drop("label"), TR.SEQ_KEY)
+    assert got.count() > 0
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    assert want.select(*got.columns).exceptAll(got).count() == 0
