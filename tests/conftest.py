@@ -7,11 +7,10 @@ import pytest
 
 os.environ["TZ"] = "UTC"
 time.tzset()
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path[:0] = [os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+                os.path.dirname(os.path.abspath(__file__))]
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from oracle import data_root
 
 
 @pytest.fixture(scope="session")

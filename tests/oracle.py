@@ -10,6 +10,11 @@ import os
 import duckdb
 
 
+def data_root() -> str:
+    """The folder of the test tables."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -6,7 +6,7 @@ from aeroloom.plans import features as FE
 from aeroloom.plans import features_sql as FS
 from aeroloom.plans import gaps as G
 from aeroloom.plans import stores as ST
-from conftest import data_root
+from oracle import data_root
 from oracle import assert_same
 
 CASES = [

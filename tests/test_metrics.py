@@ -4,7 +4,7 @@ import pytest
 
 from aeroloom.plans import metrics as M
 from aeroloom.plans import metrics_sql as MS
-from conftest import data_root
+from oracle import data_root
 from oracle import assert_same
 
 CASES = [

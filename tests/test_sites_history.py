@@ -31,7 +31,7 @@ CASES = [
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, job, sql, tables):
     import os
-    from conftest import data_root
+    from oracle import data_root
     d = os.path.join(data_root(), tables)
     assert_same(job(spark, d), d, sql)
 
@@ -49,7 +49,7 @@ def test_chronological_order(spark, sf001):
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_profiles_match_reference_sql(spark, job, sql, tables):
     import os
-    from conftest import data_root
+    from oracle import data_root
     d = os.path.join(data_root(), tables)
     assert_same(job(spark, d), d, sql, digits=7)
 
@@ -57,7 +57,7 @@ def test_profiles_match_reference_sql(spark, job, sql, tables):
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_csv_round_trip_equals_history(spark, tables):
     import os
-    from conftest import data_root
+    from oracle import data_root
     d = os.path.join(data_root(), tables)
     back = H.history_csv_roundtrip(spark, d)
     assert_same(back, d, HS.SITE_HISTORY_SQL)

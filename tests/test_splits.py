@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aeroloom.operators.sequences import preceding_windows
 from aeroloom.plans import features as FE
 from aeroloom.plans.inputs import Inputs
-from conftest import data_root
+from oracle import data_root
 
 LEVELS = ["low", "moderate_low", "moderate", "moderate_high", "high"]
 
