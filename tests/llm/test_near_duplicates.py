@@ -107,6 +107,23 @@ def test_near_lines_within_three_bits_link(spark):
     assert found == {1: 1, 2: 1}
 
 
+@pytest.mark.parametrize("part", [3, 2048])
+def test_lines_of_a_block_link_without_a_common_head(spark, part):
+    # All lines share a block. Only neighbours of a pair are similar, and most pairs have no
+    # line that is common or otherwise stands out.
+    rng = random.Random(6)
+    texts = []
+    for _ in range(12):
+        text = " ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(8))
+        texts += [text, text + " oak"]
+    rows = [(i, 7, i, 1, (i, i, 0)) for i in range(len(texts))]
+    table = spark.createDataFrame(
+        rows, "line long, a long, b long, n long, first struct<doc_id: long, row: long, pos: long>")
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    found = {r.node: r.component for r in lines.line_links(docs, table, part=part).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_edit_similarity_equals_the_table_of_distances():
     def distance(a, b):
         row = list(range(len(b) + 1))
