@@ -124,6 +124,21 @@ def test_lines_of_a_block_link_without_a_common_head(spark, part):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_similar_lines_link_by_a_key_however_far_their_simhashes_are(spark):
+    # One letter of each word differs, so the lines have no word in common.
+    text = " ".join(WORDS)
+    other = " ".join(word[:-1] + "x" for word in WORDS)
+    table = spark.createDataFrame(
+        [(1, 0, 0, 1, [99], (1, 10, 0)), (2, -1, -1, 1, [99], (2, 20, 0)),
+         (3, 5 << 33 | 5, 7 << 33 | 7, 1, [98], (3, 30, 0))],
+        "line long, a long, b long, n long, keys array<long>, "
+        "first struct<doc_id: long, row: long, pos: long>")
+    docs = spark.createDataFrame([(10, text), (20, other), (30, text + "s")],
+                                 "row long, text string")
+    found = {r.node: r.component for r in lines.line_links(docs, table).collect()}
+    assert found == {1: 1, 2: 1}
+
+
 def test_edit_similarity_equals_the_table_of_distances():
     def distance(a, b):
         row = list(range(len(b) + 1))
@@ -141,6 +156,8 @@ def test_edit_similarity_equals_the_table_of_distances():
             at = rng.randint(0, len(a))
             b = a[:at] + rng.choice(["", "b", " c"]) + a[at + rng.randint(0, 2):]
         assert lines.edits(a, b) == distance(a, b)
+        assert all((lines.edits(a, b, most) <= most) == (distance(a, b) <= most)
+                   for most in range(5))
         for similarity in (0.5, 0.8):
             most = int(max(len(a), len(b)) * (1 - similarity) + 1e-9)
             assert lines.alike(a, b, similarity) == (distance(a, b) <= most)
