@@ -14,10 +14,9 @@ from functools import reduce
 from types import SimpleNamespace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroloom.operators.ranks import ranks
 from aeroloom.plans.inputs import Inputs
 from aeroloom.schemas import HISTORY_COLUMNS
 from aeroloom.session import ensure_checkpoint_dir, run_dir
@@ -66,19 +65,62 @@ def _seen(spark: SparkSession, path: str) -> dict[str, int]:
     return dict.fromkeys(SOURCES, NOTHING) | found
 
 
+#: Ranges of ``seq`` that are counted at once.
+RANGES = 4096
+
+
+def _seq_at(seq: DataFrame, n: int) -> int | None:
+    """The ``n``-th smallest ``seq``, counted from 1; None if there is none.
+
+    Counts in ranges of values are narrowed down to one value, so no row is sorted.
+    """
+    low, high = seq.agg(F.min("seq"), F.max("seq")).first()
+    if low is None or n < 1:
+        return None
+    while low < high:
+        width = (high - low) // RANGES + 1
+        place = F.expr(f"(CAST(seq AS DECIMAL(20, 0)) - {low}) DIV {width}")
+        counts = seq.where(F.col("seq").between(low, high)).groupBy(place.alias("at")).count()
+        for at, count in sorted(counts.collect()):
+            if n <= count:
+                break
+            n -= count
+        low, high = low + at * width, min(high, low + (at + 1) * width - 1)
+    return low
+
+
 def last_arrivals(spark: SparkSession, tables_dir: str, share: float = 1.0) -> dict[str, int]:
     """The last ``seq`` of the earliest ``share`` of each table's arrivals, rounded down."""
     raw, marks = Inputs(spark, tables_dir).raw, {}
     for t in SOURCES:
         seq = getattr(raw, t).select("seq").where("seq IS NOT NULL")
-        if share < 1:
-            n = int(seq.count() * share)
-            seq = ranks(seq, [], ["seq"]).where(F.col("_rank") == n - 1)
-        last = seq.agg(F.max("seq")).first()[0]
+        last = (_seq_at(seq, int(seq.count() * share)) if share < 1
+                else seq.agg(F.max("seq")).first()[0])
         marks[t] = NOTHING if last is None else last
     return marks
 
 
+def _digest(rows: DataFrame) -> Column:
+    """A digest of all that a history row says besides its key. Adding 0.0 maps -0.0 to 0.0."""
+    rest = [(c, kind) for c, kind in rows.dtypes if c in HISTORY_COLUMNS and c not in KEY]
+    return F.unhex(F.sha2(F.to_json(F.struct(*[
+        (F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)).alias(c)
+        for c, kind in rest])), 256))
+
+
+def _differences(after: DataFrame, before: DataFrame) -> DataFrame:
+    """Rows added, removed and changed by date. Only keys and digests are shuffled."""
+    a, b = (x.select(*KEY, _digest(x).alias("rest")).alias(name)
+            for x, name in ((after, "a"), (before, "b")))
+    both = a.join(b, [F.col(f"a.{k}") == F.col(f"b.{k}") for k in KEY], "full")
+    added, removed = F.col("b.rest").isNull(), F.col("a.rest").isNull()
+    changed = F.col("a.rest") != F.col("b.rest")
+    return (both.groupBy(F.to_date(F.coalesce("a.datetime", "b.datetime")).alias("history_date"))
+            .agg(F.count_if(added).alias("added"), F.count_if(removed).alias("removed"),
+                 F.count_if(changed).alias("changed"))
+            .where("added + removed + changed > 0"))
+
+
 def update_history(spark: SparkSession, tables_dir: str, path: str,
                    marks: dict[str, int] | None = None) -> DataFrame:
     """Bring the stored history at ``path`` up to ``marks``; rows added, removed and changed by date.
@@ -106,26 +148,29 @@ def update_history(spark: SparkSession, tables_dir: str, path: str,
         return marked.where(hit if reached else ~hit).select("date", *HISTORY_COLUMNS)
 
     whole = now if not sites.isEmpty() else arrived(spark, tables_dir, marks, dates)
-    after = in_reach(whole.history.withColumn("date", F.to_date("datetime"))).checkpoint()
-    stored = read_history(spark, path)
+    after = in_reach(whole.history.withColumn("date", F.to_date("datetime")))
+    stored, run = read_history(spark, path), f"update-{uuid4().hex}"
+
+    def write(rows: DataFrame) -> None:
+        (rows.withColumn("run", F.lit(run)).hint("rebalance", "date")
+         .write.mode("append").partitionBy("date", "run").parquet(f"{path}/rows"))
+
     if stored is None:
-        stored = spark.createDataFrame([], after.schema)
-    rest = F.struct(*[c for c in HISTORY_COLUMNS if c not in KEY]).alias("rest")
-    a, b = (x.select("date", *KEY, rest).alias(name)
-            for x, name in ((after, "a"), (in_reach(stored), "b")))
-    both = a.join(b, [F.col(f"a.{k}") == F.col(f"b.{k}") for k in KEY], "full")
-    added, removed = F.col("b.date").isNull(), F.col("a.date").isNull()
-    changed = ~added & ~removed & ~F.col("a.rest").eqNullSafe(F.col("b.rest"))
-    report = (both.groupBy(F.coalesce("a.date", "b.date").alias("history_date"))
-              .agg(F.count_if(added).alias("added"), F.count_if(removed).alias("removed"),
-                   F.count_if(changed).alias("changed"))
-              .where("added + removed + changed > 0").checkpoint())
-
-    run = f"update-{uuid4().hex}"
-    differ = report.select(F.col("history_date").alias("date"))
-    (after.unionByName(in_reach(stored, False)).join(differ, "date", "left_semi")
-     .withColumn("run", F.lit(run)).hint("rebalance", "date")
-     .write.mode("append").partitionBy("date", "run").parquet(f"{path}/rows"))
+        # All rows are new, so there is nothing to compare them with.
+        write(after)
+        rows = read_if_exists(spark, f"{path}/rows")
+        none = F.lit(0).cast("long")
+        report = (after.limit(0) if rows is None else rows.where(F.col("run") == run)).groupBy(
+            F.col("date").alias("history_date")).agg(
+                F.count("*").alias("added"), none.alias("removed"), none.alias("changed"))
+    else:
+        kept = f"{run_dir(spark, 'history_update')}/after"
+        after.write.parquet(kept)
+        after = spark.read.schema(after.schema).parquet(kept)
+        report = _differences(after, in_reach(stored)).checkpoint()
+        # One row per date at most.
+        differ = F.broadcast(report.select(F.col("history_date").alias("date")))
+        write(after.unionByName(in_reach(stored, False)).join(differ, "date", "left_semi"))
     versions = read_if_exists(spark, f"{path}/versions")
     number = 1 if versions is None else (versions.agg(F.max("number")).first()[0] or 0) + 1
     (report.withColumns({"run": F.lit(run), "number": F.lit(number).cast("long")})
