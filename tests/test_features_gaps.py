@@ -1,4 +1,6 @@
+import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pytest
 
@@ -6,6 +8,8 @@ from aeroloom.plans import features as FE
 from aeroloom.plans import features_sql as FS
 from aeroloom.plans import gaps as G
 from aeroloom.plans import stores as ST
+from aeroloom.plans.inputs import Inputs
+from aeroloom.schemas import AIR_SCHEMA, WEATHER_SCHEMA
 from oracle import data_root
 from oracle import assert_same
 
@@ -66,3 +70,24 @@ def test_standardize_matches_reference_sql(spark, tables):
     d = os.path.join(data_root(), tables)
     # z of latitude divides by a tiny spread, so the engines agree to ~7 digits only.
     assert_same(FE.standardize(spark, d), d, FS.STANDARDIZE_SQL, digits=6)
+
+
+def test_only_used_columns_of_complete_rows_are_matched(spark):
+    start = dt.datetime(2024, 1, 1)
+    own = {"latitude": 1.0, "longitude": 2.0}
+    fill = lambda schema, **given: tuple(
+        {**{f.name: "x" if f.dataType.typeName() == "string" else
+            1.0 if f.dataType.typeName() == "double" else 1 for f in schema}, **own, **given}[f.name]
+        for f in schema)
+    air = [fill(AIR_SCHEMA, seq=i, site_code=site, measurement_datetime=start, **odd)
+           for i, (site, odd) in enumerate([("A", {}), ("B", {"nh3": None}), ("C", {"nh3": float("nan")}),
+                                            ("D", {"latitude": 5.0}), ("E", {"latitude": 6.0})])]
+    # Made-up weather: the nearest one to D lacks a value that nothing else needs.
+    weather = [fill(WEATHER_SCHEMA, seq=i, timestamp=start + dt.timedelta(minutes=m), **odd)
+               for i, (m, odd) in enumerate([(5, {}), (3, {"latitude": 5.0, "dew_point": None}),
+                                             (9, {"latitude": 5.0})])]
+    raw = SimpleNamespace(air_readings=spark.createDataFrame(air, AIR_SCHEMA),
+                          weather_readings=spark.createDataFrame(weather, WEATHER_SCHEMA))
+    found = FE._complete(Inputs(spark, "", raw))
+    assert found.columns == [*FE.USED_AIR, *FE.USED_WEATHER]
+    assert [r.site_code for r in found.collect()] == ["A"]
